@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import SPLIT_SEED, SPLIT_TRAIN_PERCENT
 from reelrank.functions import hash_bucket, is_valid_rating, on_half_star_scale
+from reelrank.functions.time import hours_between
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
@@ -110,7 +111,7 @@ def first_problem(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def late_ratings(ratings: DataFrame, hours: float = 24.0) -> DataFrame:
     """Rows received more than ``hours`` after they were given, with the lag in hours."""
-    lag = (F.unix_micros("received_at") - F.unix_micros("rated_at")) / F.lit(3.6e9)
+    lag = hours_between("received_at", "rated_at")
     return (ratings.where(F.col("rated_at").isNotNull())
             .withColumn("lag_hours", lag)
             .where(F.col("lag_hours") > F.lit(hours))
