@@ -56,3 +56,16 @@ def work_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A folder path below the work root that no earlier run has used."""
     return os.path.join(work_root(spark), name, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def checkpointed(df):
+    """``df`` checkpointed (eagerly) to the shared work folder, cutting its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
