@@ -80,3 +80,21 @@ def hash_bucket(seed: int, *cols: Column | str, buckets: int = 100) -> Column:
     text = F.concat_ws(":", F.lit(str(seed)), *[_col(c).cast("string") for c in cols])
     head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     return F.pmod(head, F.lit(buckets))
+
+
+def multi_hot(tokens: Column | str, vocab: Column | str) -> Column:
+    """MAP<STRING,INT> from every vocabulary genre to 1 when ``tokens`` has it, else 0."""
+    t, v = _col(tokens), _col(vocab)
+    return F.map_from_arrays(v, F.transform(v, lambda g: F.array_contains(t, g).cast("int")))
+
+
+def scale_profile(profile: Column | str, factor: Column | str | float) -> Column:
+    """Every value of a genre map multiplied by ``factor``."""
+    f = F.lit(factor) if isinstance(factor, (int, float)) else _col(factor)
+    return F.transform_values(_col(profile), lambda k, v: v * f)
+
+
+def divide_profile(profile: Column | str, n: Column | str | float) -> Column:
+    """Every value of a genre map divided by ``n`` (NULL when ``n`` is 0)."""
+    d = F.lit(n) if isinstance(n, (int, float)) else _col(n)
+    return F.transform_values(_col(profile), lambda k, v: F.try_divide(v.cast("double"), d))

@@ -17,6 +17,26 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid_rating())
 
 
+def typed_ratings(df: DataFrame, user_col: str = "userId", movie_col: str = "movieId",
+                  rating_col: str = "rating", on_bad: str = "fail") -> DataFrame:
+    """Project and cast three columns to ``user_id BIGINT, movie_id BIGINT, rating DOUBLE``.
+
+    A value that does not cast, or a NaN rating, stops the job with
+    ``on_bad="fail"``; ``on_bad="drop"`` removes such rows instead.
+    """
+    u = F.col(user_col).try_cast("bigint")
+    m = F.col(movie_col).try_cast("bigint")
+    r = F.col(rating_col).try_cast("double")
+    out = df.select(u.alias("user_id"), m.alias("movie_id"), r.alias("rating"))
+    bad = (F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("rating").isNull()
+           | F.isnan("rating"))
+    if on_bad == "drop":
+        return out.where(~bad)
+    if on_bad != "fail":
+        raise ValueError("on_bad must be 'fail' or 'drop'")
+    return out.where(F.when(bad, F.raise_error(F.lit("unusable ratings row"))).otherwise(F.lit(True)))
+
+
 def users_below(ratings: DataFrame, bound: int | None) -> DataFrame:
     """Rows of users with ``user_id < bound``; every row when ``bound`` is None."""
     return ratings if bound is None else ratings.where(F.col("user_id") < F.lit(bound))

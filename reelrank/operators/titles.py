@@ -26,3 +26,8 @@ def attach_titles(df: DataFrame, movies: DataFrame, id_col: str = "movie_id") ->
     """
     lookup = title_lookup(movies).select(F.col("movie_id").alias(id_col), "title")
     return df.join(lookup, id_col, "left")
+
+
+def movies_by_id(movies: DataFrame, movie_ids) -> DataFrame:
+    """Catalogue rows of the given ids (empty for unknown ids)."""
+    return movies.where(F.col("movie_id").isin(list(movie_ids)))
