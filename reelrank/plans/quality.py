@@ -12,16 +12,15 @@ from reelrank.sources import read_movies, read_ratings
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Every ratings row with its first data problem; rows with a problem are stored as a quarantine.
+    """Every ratings row with its first data problem; the rows with a problem are stored as a quarantine.
 
-    The flagged table is written once (all rows, partitioned by problem) and
-    both the result and the quarantine read that copy, so the checks run a
-    single time.
+    Only the problem rows are written (a small share of the table); the
+    returned table of all rows stays lazy, so a caller that only needs the
+    quarantine never materialises a second copy of the ratings.
     """
     flagged = rops.first_problem(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    stored = store_table(spark, flagged.withColumn("has_problem", F.col("problem").isNotNull()),
-                         "validated_ratings", partition_by=["has_problem"], path=quarantine_path)
-    return stored.select(*rops.RATING_COLUMNS, "problem")
+    store_table(spark, ratings_quarantine(flagged), "ratings_quarantine", path=quarantine_path)
+    return flagged
 
 
 def ratings_quarantine(validated: DataFrame) -> DataFrame:
