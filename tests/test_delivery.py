@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -22,7 +22,7 @@ DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 def _clean(v):
     if v.endswith("\r"):
         v = v[:-1]
-    if v.startswith("﻿"):
+    if v.startswith("\ufeff"):
         v = v[1:]
     return v
 
@@ -128,7 +128,7 @@ def test_movie_lines_classified_like_the_rules(spark, data_root, folder):
 
 def test_quoted_fields_and_odd_lines(spark):
     # Lines made up for the test: quoted commas, doubled quotes, an unclosed quote, CRLF, a BOM.
-    rows = [("f", 1, "﻿movieId,title,genres"), ("f", 2, '1,"A, The (1999)",Drama|X'),
+    rows = [("f", 1, "\ufeffmovieId,title,genres"), ("f", 2, '1,"A, The (1999)",Drama|X'),
             ("f", 3, '2,"Dor ""Ka"" (1930)",Comedy'), ("f", 4, '3,"open,Drama'), ("f", 5, "4,T,"),
             ("f", 6, "tt1,T,G"), ("f", 7, "5,T"), ("f", 8, ""), ("f", 9, "movieId,title,genres\r"),
             ("f", 10, " 6 ,T ,G,extra\r")]
