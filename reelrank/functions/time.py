@@ -24,3 +24,12 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(3.6e9)
+
+
+# 1995-01-01 00:00:00 UTC in epoch seconds: ratings given before it are not plausible.
+EARLIEST_RATING_EPOCH = 788_918_400
+
+
+def earliest_rating_time() -> Column:
+    """The earliest plausible rating time as a timestamp literal, independent of the session time zone."""
+    return F.timestamp_seconds(F.lit(EARLIEST_RATING_EPOCH))

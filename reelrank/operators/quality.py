@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import NO_GENRES
 from reelrank.functions import on_half_star_scale
-from reelrank.functions.time import hours_between
+from reelrank.functions.time import earliest_rating_time, hours_between
 from reelrank.operators.ratings import RATING_COLUMNS
 
 RATING_CHECKS = ["rows", "distinct_rows", "no_movie", "no_rating", "off_scale", "unknown_movie",
@@ -43,7 +43,7 @@ def ratings_quality_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         _count_if(rating.isNotNull() & ~F.isnan(rating) & ~on_half_star_scale(rating)).alias("off_scale"),
         _count_if(F.col("movie_id").isNotNull() & F.col("_known").isNull()).alias("unknown_movie"),
         _count_if(rated_at.isNull()).alias("no_time"),
-        _count_if((rated_at < F.lit("1995-01-01 00:00:00").cast("timestamp"))
+        _count_if((rated_at < earliest_rating_time())
                   | (rated_at > F.col("received_at"))).alias("bad_time"),
         _count_if(hours_between("received_at", "rated_at") > 24).alias("late"),
         _count_if(F.col("movie_id").isNotNull()).alias("repeat_pairs"),

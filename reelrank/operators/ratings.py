@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import SPLIT_SEED, SPLIT_TRAIN_PERCENT
 from reelrank.functions import hash_bucket, is_valid_rating, on_half_star_scale
-from reelrank.functions.time import hours_between
+from reelrank.functions.time import earliest_rating_time, hours_between
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
@@ -123,7 +123,7 @@ def first_problem(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .when(~on_half_star_scale(rating), "off_scale")
         .when(F.col("_known").isNull(), "unknown_movie")
         .when(F.col("rated_at").isNull(), "no_time")
-        .when((F.col("rated_at") < F.lit("1995-01-01 00:00:00").cast("timestamp"))
+        .when((F.col("rated_at") < earliest_rating_time())
               | (F.col("rated_at") > F.col("received_at")), "bad_time")
     )
     return r.select(*RATING_COLUMNS, problem.alias("problem"))

@@ -102,3 +102,22 @@ def test_latest_and_upsert_order(spark):
                                       "file string, line_no bigint")
     merged = {(r.user_id, r.movie_id): (r.rating, r.source) for r in merge.upsert_ratings(stored, delivered).collect()}
     assert merged == {(1, 10): (4.0, "stored"), (2, 20): (4.5, "delivered"), (3, 30): (1.0, "delivered")}
+
+
+def test_time_based_jobs_ignore_the_session_time_zone(spark, data_root):
+    import os
+
+    from reelrank.plans import quality, reports
+    from tests.conftest import rows_of_spark
+
+    data = os.path.join(data_root, "odd")
+    jobs = [reports.monthly_rating_counts, quality.ratings_quality_summary, reports.late_ratings]
+    utc = [rows_of_spark(job(spark, data)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [rows_of_spark(job(spark, data)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+    problems = {r.problem for r in quality.validate_ratings(spark, data).collect()}
+    assert "bad_time" in problems
