@@ -26,6 +26,7 @@ def movies(spark):
 
 @pytest.fixture()
 def ratings(spark):
+    # Made-up ratings: a zero rating, a NaN, a missing movie id, a movie absent from the catalogue.
     rows = [(1, 1, 4.0), (1, 2, 2.0), (1, 4, 5.0), (2, 1, 3.0), (2, 2, 4.0), (2, 3, 5.0), (3, 1, 5.0),
             (3, 3, 1.0), (3, 5, 3.0), (4, 4, 2.5), (5, 6, 0.0), (5, 99, 3.5), (6, 2, float("nan")),
             (6, None, 4.0)]
@@ -91,6 +92,7 @@ def test_neighbours_strict_thresholds(ratings, movies):
 
 def test_latest_and_upsert_order(spark):
     t1, t2 = T0, T0 + dt.timedelta(days=1)
+    # Made-up stored and delivered versions of the same (user, movie) pairs.
     stored = spark.createDataFrame(
         [(1, 10, 3.0, t1, t1), (1, 10, 4.0, t2, t1), (1, 10, 5.0, None, t2), (2, 20, 1.0, t1, t1),
          (2, 20, 2.0, t1, t2)],

@@ -77,6 +77,7 @@ def test_csv_readers(spark, tmp_path):
 
 
 def test_typed_ratings_fail_or_drop(spark):
+    # Made-up raw rows: one good, one with a non-numeric id, one NaN rating.
     df = spark.createDataFrame([("1", "2", "3.5"), ("x", "2", "1"), ("1", "2", "NaN")],
                                "userId string, movieId string, rating string")
     assert typed_ratings(df, on_bad="drop").collect() == [(1, 2, 3.5)]
@@ -86,6 +87,7 @@ def test_typed_ratings_fail_or_drop(spark):
 
 @pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
 def test_store_round_trip(spark, tmp_path, fmt):
+    # Made-up catalogue rows with a comma, a quote, an accent and a NULL.
     df = spark.createDataFrame([(1, "Beta, The (1996)", 'x"y'), (2, "Café", None)],
                                "movie_id bigint, title string, genres string")
     store = Store(fmt, str(tmp_path))
@@ -108,6 +110,7 @@ def test_mongodb_store_options():
 
 
 def test_column_functions(spark):
+    # Made-up genres, titles and numbers covering the sentinel, NULLs, empty tokens and rounding.
     df = spark.createDataFrame(
         [("Action|Comedy|Comedy", "Café (2001)", 0.1234565, 4.0), ("(no genres listed)", "Zeta", 2.5, -1.0),
          (None, None, 0.0000005, 4.25), ("A||B|", "x", 1.0, 0.05)],
@@ -136,6 +139,7 @@ def test_jaccard_is_symmetric_and_handles_empty(spark):
 
 
 def test_rmse_drops_cold_rows(spark):
+    # Made-up (rating, prediction) pairs, one NaN and one NULL prediction.
     df = spark.createDataFrame([(4.0, 3.5), (2.0, 3.0), (5.0, float("nan")), (1.0, None)],
                                "rating double, prediction double")
     assert drop_cold_predictions(df).count() == 2
