@@ -77,16 +77,24 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", "w.rating", "w.rated_at", "w.received_at", "n_versions"))
 
 
-def holdout_split(ratings: DataFrame, seed: int = SPLIT_SEED,
-                  train_percent: int = SPLIT_TRAIN_PERCENT) -> DataFrame:
-    """Valid rows with ``in_train``: md5 bucket of 'seed:user_id:movie_id' below ``train_percent``.
-
-    The bucket depends only on the ids, so repeats of a pair fall on the same
-    side and the split does not change with partitioning or row order.
+def holdout_split(ratings: DataFrame, seed: int = SPLIT_SEED, train_percent: int = SPLIT_TRAIN_PERCENT,
+                  method: str = "hash") -> DataFrame:
+    """Valid rows with ``in_train``, about ``train_percent``% true.
+
+    ``method="hash"`` (the default) puts a row in training when the md5
+    bucket of 'seed:user_id:movie_id' is below ``train_percent``: repeats of
+    a pair fall on the same side and the split does not change with
+    partitioning or row order. ``method="random"`` draws ``rand(seed)`` per
+    row instead, which is reproducible only for the same partitioning.
     """
     v = valid_ratings(ratings)
-    return v.select("user_id", "movie_id", "rating", "rated_at",
-                    (hash_bucket(seed, "user_id", "movie_id") < train_percent).alias("in_train"))
+    if method == "hash":
+        flag = hash_bucket(seed, "user_id", "movie_id") < train_percent
+    elif method == "random":
+        flag = F.rand(seed) < F.lit(train_percent / 100.0)
+    else:
+        raise ValueError("method must be 'hash' or 'random'")
+    return v.select("user_id", "movie_id", "rating", "rated_at", flag.alias("in_train"))
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:

@@ -119,3 +119,39 @@ def upsert_movies(spark: SparkSession, data_dir: str, path: str | None = None) -
     """Stored catalogue with the delivery applied, one row per movie id; stored."""
     merged = merge.upsert_movies(read_movies(spark, data_dir), good_movie_lines(spark, data_dir))
     return store_table(spark, merged, "merged_movies", path=path)
+
+
+def load_ratings_csv(spark: SparkSession, path: str, store, header: bool = True,
+                     partitions: int | None = None, on_bad: str = "drop") -> DataFrame:
+    """Append well-formed ratings CSV files to the store's ``ratings`` collection, laid out by user.
+
+    Rows whose ids or rating do not parse (or whose rating is NaN) are
+    dropped with ``on_bad="drop"`` and stop the job with ``on_bad="fail"``.
+    For raw deliveries with dirty lines use ``ingest_rating_file``, which
+    keeps a quarantine. Returns the rows that were appended.
+    """
+    from reelrank.sources.csv_files import read_ratings_csv
+    from reelrank.sources.store import write_collection
+
+    raw = read_ratings_csv(spark, path, header)
+    bad = F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("rating").isNull() | F.isnan("rating")
+    if on_bad == "drop":
+        rows = raw.where(~bad)
+    elif on_bad == "fail":
+        rows = raw.where(F.when(bad, F.raise_error(F.lit("unusable ratings row"))).otherwise(F.lit(True)))
+    else:
+        raise ValueError("on_bad must be 'drop' or 'fail'")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = rows.repartition(n, "user_id").sortWithinPartitions("user_id", "movie_id")
+    write_collection(laid_out, store, "ratings", mode="append")
+    return laid_out
+
+
+def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True) -> DataFrame:
+    """Append quote-aware catalogue CSV files to the store's ``movies`` collection."""
+    from reelrank.sources.csv_files import read_movies_csv
+    from reelrank.sources.store import write_collection
+
+    rows = read_movies_csv(spark, path, header).where(F.col("movie_id").isNotNull())
+    write_collection(rows, store, "movies", mode="append")
+    return rows

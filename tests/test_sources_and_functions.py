@@ -147,3 +147,21 @@ def test_rmse_drops_cold_rows(spark):
     assert (r.n, r.n_dropped) == (2, 2) and math.isclose(r.rmse, 0.790569, rel_tol=1e-6)
     empty = prediction_error(df.where("prediction > 100")).first()
     assert empty.n == 0 and empty.rmse is None
+
+
+def test_csv_loaders_append_to_a_store(spark, tmp_path):
+    from reelrank.plans.delivery import load_movies_csv, load_ratings_csv
+
+    # Made-up delivery files; one ratings row has a non-numeric user id.
+    (tmp_path / "r").mkdir()
+    (tmp_path / "r" / "a.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.0,1000\nx,10,3.0,5\n2,11,2.5,7\n")
+    (tmp_path / "m").mkdir()
+    (tmp_path / "m" / "a.csv").write_text('movieId,title,genres\n10,"Ten, The (2000)",Drama\n11,Eleven,Comedy\n')
+    store = Store("parquet", str(tmp_path / "store"))
+    load_ratings_csv(spark, str(tmp_path / "r"), store)
+    load_movies_csv(spark, str(tmp_path / "m"), store)
+    ratings = read_collection(spark, store, "ratings").collect()
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in ratings) == [(1, 10, 4.0), (2, 11, 2.5)]
+    assert {r.title for r in read_collection(spark, store, "movies").collect()} == {"Ten, The (2000)", "Eleven"}
+    with pytest.raises(Exception):
+        load_ratings_csv(spark, str(tmp_path / "r"), Store("parquet", str(tmp_path / "other")), on_bad="fail")
