@@ -12,8 +12,7 @@ j AS (
 ), tot AS (SELECT user_id, sum(rating) AS total FROM j GROUP BY user_id HAVING sum(rating) <> 0),
 part AS (SELECT j.user_id, mg.genre, sum(j.rating) AS p FROM j JOIN mg USING (movie_id) GROUP BY 1, 2),
 w AS (SELECT tot.user_id, part.genre, part.p FROM tot JOIN part USING (user_id)),
-rated AS (SELECT DISTINCT user_id, movie_id FROM ratings
-          WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+rated AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL),
 sc AS (
   SELECT tot.user_id, hm.movie_id, coalesce(sum(w.p), 0.0) / any_value(tot.total) AS score
   FROM tot CROSS JOIN hm

@@ -123,3 +123,12 @@ def test_time_based_jobs_ignore_the_session_time_zone(spark, data_root):
     assert other == utc
     problems = {r.problem for r in quality.validate_ratings(spark, data).collect()}
     assert "bad_time" in problems
+
+
+def test_content_recommendations_skip_movies_with_any_row(spark, movies):
+    # Made-up ratings: user 9 rated movie 2 with NaN, which still counts as rated.
+    rows = [(9, 1, 4.0), (9, 2, float("nan")), (9, 3, 2.0)]
+    r = (spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+         .withColumn("rated_at", F.lit(T0)).withColumn("received_at", F.lit(T0)))
+    recs = {x.movie_id for x in content.content_recommendations(r, movies).collect()}
+    assert recs == {5, 6}
