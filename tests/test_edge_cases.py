@@ -132,3 +132,13 @@ def test_content_recommendations_skip_movies_with_any_row(spark, movies):
          .withColumn("rated_at", F.lit(T0)).withColumn("received_at", F.lit(T0)))
     recs = {x.movie_id for x in content.content_recommendations(r, movies).collect()}
     assert recs == {5, 6}
+
+
+def test_command_line_finds_jobs_and_parses_values():
+    from reelrank.__main__ import _value, find_job
+    from reelrank.plans import similarity as sim
+
+    assert find_job("similar_movies") is sim.similar_movies
+    assert _value("1000") == 1000 and _value("0.97") == 0.97 and _value("1,2") == [1, 2] and _value("x") == "x"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
