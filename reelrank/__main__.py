@@ -43,6 +43,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m reelrank", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

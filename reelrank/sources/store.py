@@ -37,6 +37,7 @@ class Store:
         return opts
 
     def path(self, name: str) -> str | None:
+        """Folder of collection ``name`` for file formats; None for a database."""
         return os.path.join(self.root, name) if self.fmt in FILE_FORMATS else None
 
 

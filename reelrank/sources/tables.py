@@ -22,18 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings collection."""
     return read_table(spark, data_dir, "ratings")
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue."""
     return read_table(spark, data_dir, "movies")
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered ratings CSV lines: ``file, line_no, value``."""
     return read_table(spark, data_dir, "rating_lines")
 
 
 def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered catalogue CSV lines: ``file, line_no, value``."""
     return read_table(spark, data_dir, "movie_lines")
 
 
