@@ -84,8 +84,15 @@ def _file_summary(classified: DataFrame, headers: DataFrame, kind: str) -> DataF
                     F.coalesce("has_header", F.lit(False)).alias("has_header"), "first_line", "last_line"))
 
 
-def delivery_file_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Per delivered file: lines loaded, skipped and rejected, and whether it starts with a header; stored."""
+def delivery_file_summary(spark: SparkSession, data_dir: str, path: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """Per delivered file: lines loaded, skipped and rejected, and whether it starts with a header; stored.
+
+    With ``store`` (the folder a load wrote to) the audit is written next to
+    the loaded data, as ``<store>/delivery_audit``.
+    """
+    if path is None and store is not None:
+        path = os.path.join(store, "delivery_audit")
     rl, ml = read_rating_lines(spark, data_dir), read_movie_lines(spark, data_dir)
     summary = _file_summary(delivery.classify_rating_lines(rl), delivery.header_flags(rl, RATINGS_HEADER),
                             "ratings").unionByName(

@@ -224,3 +224,13 @@ def test_upsert_movies_matches_plain_python(spark, data_root):
         want.setdefault(m, (v[1], v[2], "stored"))
     got = {r.movie_id: (r.title, r.genres, r.source) for r in jobs.upsert_movies(spark, data).collect()}
     assert got == want
+
+
+def test_audit_is_written_next_to_the_load(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    store = str(tmp_path / "store")
+    jobs.ingest_rating_file(spark, data, store=store)
+    audit = jobs.delivery_file_summary(spark, data, store=store)
+    assert os.path.isdir(os.path.join(store, "delivery_audit"))
+    loaded = ingest.loaded_ratings(spark, store).count()
+    assert sum(r.n_good for r in audit.where("kind = 'ratings'").collect()) == loaded
