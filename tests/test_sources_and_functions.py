@@ -165,3 +165,14 @@ def test_csv_loaders_append_to_a_store(spark, tmp_path):
     assert {r.title for r in read_collection(spark, store, "movies").collect()} == {"Ten, The (2000)", "Eleven"}
     with pytest.raises(Exception):
         load_ratings_csv(spark, str(tmp_path / "r"), Store("parquet", str(tmp_path / "other")), on_bad="fail")
+
+
+def test_read_text_lines_keeps_file_and_text(spark, tmp_path):
+    from reelrank.sources import read_text_lines
+
+    # Made-up text files.
+    (tmp_path / "a.txt").write_text("x,1\ny,2\n")
+    (tmp_path / "b.txt").write_text("z,3\n")
+    rows = read_text_lines(spark, str(tmp_path)).collect()
+    got = sorted((os.path.basename(r.file), r.value) for r in rows)
+    assert got == [("a.txt", "x,1"), ("a.txt", "y,2"), ("b.txt", "z,3")]
