@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 MAX_CACHED_PARTS = 500_000
 BLOCK_BYTES = 8_000_000
-_OPEN_SPACE = r" (\s|$)"
+_OPEN_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 _workers: dict = {}
 
 
@@ -114,10 +114,10 @@ class ByteCounts(_PartCache):
         distinct = words.flatten().dictionary_encode()
         values = np.array(self.values([" " + p for p in distinct.dictionary.to_pylist()]), np.int64)
         sums = np.concatenate(([0], np.cumsum(values[distinct.indices.to_numpy()])))
-        ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
-        starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
+        lengths = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(lengths)
         first = heads.dictionary_encode()
-        counts = sums[ends] - sums[starts + 1] + np.array(
+        counts = sums[ends] - sums[ends - lengths + 1] + np.array(
             self.values(first.dictionary.to_pylist()), np.int64)[first.indices.to_numpy()]
         for i in np.flatnonzero(pc.match_substring_regex(texts, _OPEN_SPACE).to_numpy(zero_copy_only=False)):
             parts = re.split(r"(?= \S)", texts[int(i)].as_py())
