@@ -140,11 +140,12 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         left = matched.where((F.col("kind") == PIECE) & ~taken).select("size", "kind", "id")
         gaps = (matched.where((F.col("kind") == GAP) & (F.col("level") < 0)).select("size", "kind", "id")
                 .union(matched.where(taken).select(F.col("gap_size") - F.col("size"), F.lit(GAP), "gap_id")))
-        smallest, largest = left.agg(F.min("size"), F.max("size")).first()
-        if smallest is None:
+        sizes = {r.kind: r for r in left.union(gaps).groupBy("kind").agg(
+            F.min("size").alias("least"), F.max("size").alias("most")).collect()}
+        if PIECE not in sizes:
             break
-        gaps = gaps.where(F.col("size") >= smallest)
-        widest = gaps.agg(F.max("size")).first()[0] or 0
+        gaps = gaps.where(F.col("size") >= sizes[PIECE].least)
+        largest, widest = sizes[PIECE].most, sizes[GAP].most if GAP in sizes else 0
         waiting = left.union(gaps)
         if largest > widest:
             homeless = left.where(F.col("size") > widest).agg(F.sum("size")).first()[0]

@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
@@ -183,6 +183,20 @@ def near_copies(docs: DataFrame, shingle: int = 3, budget: int = 3, id_col: str
     return named.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one row of each near-copy group: the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows with a null id all stay.
+    """
+    first = near_copies(docs, id_col=id_col, **options).where("doc_id = component_id").select(
+        F.col("doc_id").alias("first_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id")).join(
+        first, F.col("own_id") == F.col("first_id"), "left")
+    number = F.row_number().over(Window.partitionBy("own_id").orderBy("own_id"))
+    return rows.withColumn("number", number).where(
+        F.col("own_id").isNull() | (F.col("first_id").isNotNull() & (F.col("number") == 1))).select("row.*")
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-copy groups of all documents: three-word shingles, at most three differing bits."""
     found = near_copies(corpus_table(spark, sf_dir, "documents"))

@@ -65,3 +65,7 @@ def test_documents(spark):
     expected = {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 6: 6, 7: 0}
     assert len(rows) == 10 and all((d, c) in rows for d, c in expected.items())
     assert simhash.near_copies(docs.limit(0)).collect() == []
+    unnamed = spark.createDataFrame([(None, text, 0, "")] * 2, schema)
+    left = simhash.without_near_copies(docs.union(unnamed))
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in left.collect()) == [(False, 0), (False, 3), (False, 6), (True, 0), (True, 0)]
