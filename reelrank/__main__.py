@@ -53,7 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"reelrank {args.job}").getOrCreate()
-    df = find_job(args.job)(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    values = {k: _value(v) for k, v in params.items()}
+    if isinstance(values.get("user_ids"), int):
+        values["user_ids"] = [values["user_ids"]]
+    df = find_job(args.job)(spark, args.data_dir, **values)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -69,7 +69,9 @@ def _decimal_text(x: Column, digits: int) -> Column:
     # A double becomes a decimal through its shortest decimal representation;
     # decimal rounding is half away from zero, and the cast to a fixed scale
     # prints every requested digit.
-    return F.round(x.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})").cast("string")
+    # Values too large for 18 decimals have no fraction left to round.
+    exact = F.round(x.try_cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})")
+    return F.coalesce(exact, x.try_cast(f"decimal(38,{digits})")).cast("string")
 
 
 def hash_bucket(seed: int, *cols: Column | str, buckets: int = 100) -> Column:

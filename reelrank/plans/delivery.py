@@ -129,11 +129,11 @@ def upsert_movies(spark: SparkSession, data_dir: str, path: str | None = None) -
 
 
 def load_ratings_csv(spark: SparkSession, path: str, store, header: bool = True,
-                     partitions: int | None = None, on_bad: str = "drop") -> DataFrame:
+                     partitions: int | None = None, on_bad: str = "fail") -> DataFrame:
     """Append well-formed ratings CSV files to the store's ``ratings`` collection, laid out by user.
 
-    Rows whose ids or rating do not parse (or whose rating is NaN) are
-    dropped with ``on_bad="drop"`` and stop the job with ``on_bad="fail"``.
+    Rows whose ids or rating do not parse (or whose rating is NaN) stop the
+    job, unless ``on_bad="drop"`` asks to leave them out.
     For raw deliveries with dirty lines use ``ingest_rating_file``, which
     keeps a quarantine. Returns the rows that were appended.
     """
@@ -149,16 +149,24 @@ def load_ratings_csv(spark: SparkSession, path: str, store, header: bool = True,
     else:
         raise ValueError("on_bad must be 'drop' or 'fail'")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = rows.repartition(n, "user_id").sortWithinPartitions("user_id", "movie_id")
+    laid_out = rows.repartitionByRange(n, "user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
     write_collection(laid_out, store, "ratings", mode="append")
     return laid_out
 
 
-def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True) -> DataFrame:
-    """Append quote-aware catalogue CSV files to the store's ``movies`` collection."""
+def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True, on_bad: str = "fail") -> DataFrame:
+    """Append quote-aware catalogue CSV files to the store's ``movies`` collection.
+
+    A row without a usable movie id stops the job, unless ``on_bad="drop"`` asks
+    to leave it out.
+    """
     from reelrank.sources.csv_files import read_movies_csv
     from reelrank.sources.store import write_collection
 
-    rows = read_movies_csv(spark, path, header).where(F.col("movie_id").isNotNull())
+    if on_bad not in ("drop", "fail"):
+        raise ValueError("on_bad must be 'drop' or 'fail'")
+    bad = F.col("movie_id").isNull()
+    keep = ~bad if on_bad == "drop" else F.when(bad, F.raise_error(F.lit("unusable catalogue row"))).otherwise(F.lit(True))
+    rows = read_movies_csv(spark, path, header).where(keep)
     write_collection(rows, store, "movies", mode="append")
     return rows

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# The folder that each local application without the setting got, by application id.
+_private_roots: dict[str, str] = {}
 
 
 def local_session(app: str = "reelrank", cores: int | str = "*", shuffle_partitions: int = 8,
@@ -38,7 +40,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
     Read from ``spark.checkpoint.dir``. A local-mode session without it gets
-    a fresh private folder, which is then recorded in the session; any other
+    a private folder that it keeps for its lifetime; any other
     session must set it, because executors on other machines cannot see a
     machine-local folder.
     """
@@ -46,8 +48,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on a shared file system")
-        root = tempfile.mkdtemp(prefix="reelrank-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        app = spark.sparkContext.applicationId
+        if app not in _private_roots:
+            _private_roots[app] = tempfile.mkdtemp(prefix="reelrank-")
+        root = _private_roots[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -16,8 +15,6 @@ from reelrank.session import local_session
 def spark():
     session = local_session(app="reelrank-tests", cores=8, shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelrank-test-"))
     yield session
     session.stop()
 

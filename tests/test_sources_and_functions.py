@@ -158,13 +158,13 @@ def test_csv_loaders_append_to_a_store(spark, tmp_path):
     (tmp_path / "m").mkdir()
     (tmp_path / "m" / "a.csv").write_text('movieId,title,genres\n10,"Ten, The (2000)",Drama\n11,Eleven,Comedy\n')
     store = Store("parquet", str(tmp_path / "store"))
-    load_ratings_csv(spark, str(tmp_path / "r"), store)
+    load_ratings_csv(spark, str(tmp_path / "r"), store, on_bad="drop")
     load_movies_csv(spark, str(tmp_path / "m"), store)
     ratings = read_collection(spark, store, "ratings").collect()
     assert sorted((r.user_id, r.movie_id, r.rating) for r in ratings) == [(1, 10, 4.0), (2, 11, 2.5)]
     assert {r.title for r in read_collection(spark, store, "movies").collect()} == {"Ten, The (2000)", "Eleven"}
     with pytest.raises(Exception):
-        load_ratings_csv(spark, str(tmp_path / "r"), Store("parquet", str(tmp_path / "other")), on_bad="fail")
+        load_ratings_csv(spark, str(tmp_path / "r"), Store("parquet", str(tmp_path / "other")))
 
 
 def test_read_text_lines_keeps_file_and_text(spark, tmp_path):
