@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CACHED_PARTS = 500_000
-BLOCK_BYTES = 8_000_000
+MAX_CACHED_PARTS = 250_000
+BLOCK_BYTES = 4_000_000
 _OPEN_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 _workers: dict = {}
 
