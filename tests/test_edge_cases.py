@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import content, cosine, genres, merge, ratings as rops
 from reelrank.operators.titles import title_lookup
 from reelrank.plans import similarity
+from reelrank.sources import read_movies, read_ratings
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -134,6 +135,22 @@ def test_content_recommendations_skip_movies_with_any_row(spark, movies):
     assert recs == {5, 6}
 
 
+def test_content_recommendations_do_not_depend_on_block_sizes(spark, sf0001, monkeypatch):
+    from reelrank.operators import content as operator
+
+    whole = sorted(content.content_recommendations(read_ratings(spark, sf0001), read_movies(spark, sf0001)).collect())
+    monkeypatch.setattr(operator, "SETS_PER_BLOCK", 5)
+    monkeypatch.setattr(operator, "USERS_PER_PART", 50)
+    monkeypatch.setattr(operator, "CELLS_AT_ONCE", 100)
+    ids = [whole[0].user_id, whole[-1].user_id]
+    parts = content.content_recommendations(read_ratings(spark, sf0001), read_movies(spark, sf0001))
+    assert sorted(parts.collect()) == whole
+    few = content.content_recommendations(read_ratings(spark, sf0001), read_movies(spark, sf0001), user_ids=ids, with_genres=True)
+    rows = few.collect()
+    assert sorted(r[:4] for r in rows) == [tuple(r) for r in whole if r.user_id in ids]
+    assert all(abs(sum(g.weight for g in r.genres) - r.score) < 1e-9 for r in rows)
+
+
 def test_command_line_finds_jobs_and_parses_values():
     from reelrank.__main__ import _value, find_job
     from reelrank.plans import similarity as sim
