@@ -47,9 +47,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: dict[
                sample_rows: int = 4000, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) for every URL.
 
-    ``labelled`` has url and verdict; at most ``sample_rows`` of its rows, chosen by a hash
-    of the URL, train the classifier. Without it, the URLs that a rule decides do. If they
-    all have one verdict, the other URLs get it too; if there are none, they are allowed.
+    ``labelled`` has url and verdict; at most ``sample_rows`` of its distinct hosts and
+    paths, chosen by a hash and up to half of them from each verdict, train the classifier.
+    Without it, the URLs that a rule decides do. If all of them have one verdict, the other
+    URLs get it too; if there are none, they are allowed.
     Null and malformed URLs are judged as an empty host and path, and repeated rows alike.
     """
     host, path = host_and_path(F.col(url_col))
@@ -63,7 +64,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: dict[
         host, path = host_and_path(F.col("url"))
         known = labelled.select(host.alias("host"), path.alias("path"), "verdict")
     label = F.when(F.col("verdict") == "block", 1.0).otherwise(0.0).alias("label")
-    sample = known.select("host", "path", label).orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_rows).cache()
+    known = known.select("host", "path", label).distinct()
+    blocked, allowed = (known.where(F.col("label") == v).orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_rows // 2)
+                        for v in (1.0, 0.0))
+    sample = blocked.union(allowed).cache()
     verdicts = [r.label for r in sample.select("label").distinct().collect()]
     if len(verdicts) < 2:
         guess = F.lit("block" if verdicts == [1.0] else "allow")

@@ -27,6 +27,17 @@ def test_classifier_on_held_out_urls(spark):
     assert [r[3] for r in rows] == ["block", "allow"] * 40
 
 
+def test_repeated_urls_do_not_crowd_out_others(spark):
+    bad = lambda i: f"http://casino{i}.org/win-big/{i}"
+    good = lambda i: f"http://library{i}.org/books/{i}"
+    once = [(f(i), v) for i in range(30) for f, v in ((bad, "block"), (good, "allow"))]
+    often = [(f"{good(i)}?visit={n}", "allow") for i in range(30) for n in range(100)]
+    new = [f(i) for i in range(100, 120) for f in (bad, good)]
+    for rows in (once, once + often):
+        labelled = spark.createDataFrame(rows, "url string, verdict string")
+        assert [r[3] for r in judged(spark, new, labelled=labelled, sample_rows=60)] == ["block", "allow"] * 20
+
+
 def test_odd_urls(spark):
     rows = judged(spark, [None, "", "no scheme/en/", "http://" + "a" * 300_000 + ".org/", "http://x.com/", "http://x.com/"])
     assert [r[:3] for r in rows[:3]] == [("", "", None)] * 3
