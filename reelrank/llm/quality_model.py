@@ -1,7 +1,8 @@
 """A quality classifier: naive Bayes features in a linear support vector machine.
 
-Words are reduced to their shapes (letter case, digits, punctuation, and whether a word
-repeats the one before), and the features of a text are the n-grams of shapes it holds.
+The features of a text are the n-grams of its words in lower case, and the n-grams of
+their shapes (letter case, length, digits, punctuation, and whether a word repeats the one
+before). Both are hashed, each kind to its own half of the buckets.
 Each n-gram indicator is scaled by the log ratio of its share in good and in bad texts,
 counted over all labelled rows. A linear hinge-loss model is then fitted to a bounded
 sample by dual coordinate descent, and a logistic curve turns its margins into scores.
@@ -19,60 +20,92 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.encoding import text_blocks
 from reelrank.llm.quality_rules import split_words
-from reelrank.llm.tables import corpus_table, stored
+from reelrank.llm.tables import corpus_table
 
-BUCKETS = 1 << 18
-SHAPES = ((r"\p{Lu}{2,}", "U"), (r"\p{Lu}", "C"), (r"[\p{L}\p{M}]{13,}", "w"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "9"))
+BUCKETS = 1 << 20
+#: Patterns and their marks: private-use characters, which no later pattern matches.
+SHAPES = ((r"\p{Lu}{2,}", "\ue000"), (r"\p{Lu}", "\ue001"), (r"[\p{L}\p{M}]{13,}", "\ue002"),
+          (r"[\p{L}\p{M}]+", "\ue003"), (r"\p{N}+", "\ue004"))
 REPEATED = np.uint64(zlib.crc32(b"repeated word"))
 
 
-def shape_ngrams(texts: pa.Array, longest: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of word shapes: (text number, feature), sorted."""
-    words = split_words(texts)
-    shapes = words.distinct
+def word_shapes(words: pa.Array) -> pa.Array:
+    """Each word with its runs of letters and digits replaced by marks."""
     for pattern, mark in SHAPES:
-        shapes = pc.replace_substring_regex(shapes, pattern, mark)
-    encoded = shapes.dictionary_encode()
+        words = pc.replace_substring_regex(words, pattern, mark)
+    return words
+
+
+def _hashed(words: pa.Array) -> np.ndarray:
+    encoded = words.dictionary_encode()
     marks = np.array([zlib.crc32(s.encode()) for s in encoded.dictionary.to_pylist()], np.uint64)
+    return marks[encoded.indices.to_numpy()] if len(marks) else np.zeros(0, np.uint64)
+
+
+def text_ngrams(texts: pa.Array, longest: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed n-grams of words and of word shapes: (text number, feature), sorted."""
+    words = split_words(texts)
     codes, text_of = words.codes, words.text_of
-    tokens = marks[encoded.indices.to_numpy()][codes] if len(marks) else np.zeros(0, np.uint64)
     again = np.append(False, (codes[1:] == codes[:-1]) & (text_of[1:] == text_of[:-1]))[:len(codes)]
-    tokens = np.where(again, REPEATED, tokens)
-    found, mixed = [], np.zeros(len(tokens), np.uint64)
-    for n in range(1, longest + 1):
-        last = tokens[n - 1:]
-        mixed = (mixed[:len(last)] + last + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-        inside = text_of[:len(last)] == text_of[n - 1:]
-        feature = (mixed >> np.uint64(40)).astype(np.int64) % BUCKETS
-        found.append(np.unique((text_of[:len(last)] * BUCKETS + feature)[inside]))
-    keys = np.unique(np.concatenate(found))
+    shapes = np.where(again, REPEATED, _hashed(word_shapes(words.distinct))[codes])
+    found, half = [], BUCKETS // 2
+    for first, tokens in ((0, shapes), (half, _hashed(pc.utf8_lower(words.distinct))[codes])):
+        mixed = np.zeros(len(tokens), np.uint64)
+        for n in range(1, longest + 1):
+            last = tokens[n - 1:]
+            mixed = (mixed[:len(last)] + last + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
+            inside = text_of[:len(last)] == text_of[n - 1:]
+            feature = first + (mixed >> np.uint64(40)).astype(np.int64) % half
+            found.append((text_of[:len(last)] * BUCKETS + feature)[inside])
+    keys = np.concatenate(found)
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
     return keys // BUCKETS, keys % BUCKETS
 
 
-def features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and the sorted feature numbers of each document's whole text."""
-    slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+def _blocks(batch: pa.RecordBatch):
+    """Ids (first column), text numbers and features of the texts (second column), a block at a time."""
+    done = 0
+    for texts in text_blocks(pc.fill_null(batch.column(1), "")):
+        yield batch.column(0).slice(done, len(texts)), *text_ngrams(texts)
+        done += len(texts)
+
+
+def features(docs: DataFrame) -> DataFrame:
+    """The sorted feature numbers of each document's whole text, place and label (columns place, text, label)."""
 
     def found(batches):
         for batch in batches:
             done = 0
-            for texts in text_blocks(pc.fill_null(batch.column(1), "")):
-                rows, values = shape_ngrams(texts)
-                offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+            for places, rows, values in _blocks(batch):
+                offsets = np.searchsorted(rows, np.arange(len(places) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), lists], ["doc_id", "features"])
-                done += len(texts)
+                yield pa.RecordBatch.from_arrays([places, lists, batch.column(2).slice(done, len(places))], ["place", "features", "label"])
+                done += len(places)
 
-    return slim.mapInArrow(found, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, features array<int>")
+    return docs.mapInArrow(found, "place long, features array<int>, label int")
 
 
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """The log ratio of each feature's smoothed share in good to that in bad texts, over all rows (features, label)."""
-    counts = labelled.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
-        F.sum("label").alias("good"), F.count("*").alias("n")).toPandas()
+    """The log ratio of each feature's smoothed share in good to that in bad texts, over all rows (doc_id, text, label)."""
+
+    def counted(batches):
+        good, n = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            done, label = 0, batch.column(2).to_numpy()
+            for ids, rows, values in _blocks(batch):
+                n += np.bincount(values, minlength=BUCKETS)
+                good += np.bincount(values[label[done + rows] == 1], minlength=BUCKETS)
+                done += len(ids)
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(good[seen]), pa.array(n[seen])], ["feature", "good", "n"])
+
+    counts = labelled.mapInArrow(counted, "feature long, good long, n long").groupBy("feature").agg(
+        F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
+    feature, of_good, n = (counts[c].to_numpy() for c in ("feature", "good", "n"))
     good, bad = np.ones(BUCKETS), np.ones(BUCKETS)
-    good[counts["feature"]] += counts["good"]
-    bad[counts["feature"]] += counts["n"] - counts["good"]
+    good[feature] += of_good
+    bad[feature] += n - of_good
     return np.log(good / good.sum()) - np.log(bad / bad.sum())
 
 
@@ -81,17 +114,17 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     """Weights and bias of a linear hinge-loss model by dual coordinate descent; features count as ``scale``."""
     sign = np.where(labels > 0, 1.0, -1.0)
     weights, bias, alpha = np.zeros(BUCKETS), 0.0, np.zeros(len(rows))
-    values = [scale[r] for r in rows]
-    square = np.array([v @ v + 1 for v in values])
+    square = np.array([scale[r] @ scale[r] + 1 for r in rows])
     rng = np.random.default_rng(seed)
     for _ in range(passes):
         largest = 0.0
         for i in rng.permutation(len(rows)):
-            gradient = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            values = scale[rows[i]]
+            gradient = sign[i] * (weights[rows[i]] @ values + bias) - 1
             step = np.clip(alpha[i] - gradient / square[i], 0, cost) - alpha[i]
             if step:
                 alpha[i] += step
-                weights[rows[i]] += step * sign[i] * values[i]
+                weights[rows[i]] += step * sign[i] * values
                 bias += step * sign[i]
                 largest = max(largest, abs(step))
         if largest < 1e-4 * cost:
@@ -122,14 +155,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, i
     features and get the score of the bias. Without rows of both classes all scores are
     the share of label 1, or 0.5.
     """
-    rows = stored(features(docs, id_col, text_col), "quality-features")
-    labelled = stored(rows.join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id"), "quality-labelled")
-    picked = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows + sample_rows // 4).select(
-        "features", F.col("label").cast("int")).toPandas()
-    known, own = picked["label"].to_numpy(), [np.asarray(f, np.int64) for f in picked["features"]]
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    most = sample_rows + sample_rows // 4
+    chosen = texts.select("doc_id").join(labels, "doc_id").distinct().withColumn("place", F.xxhash64("doc_id")).orderBy(
+        "place", "doc_id", "label").limit(most)
+    picked = features(texts.join(F.broadcast(chosen), "doc_id").select("place", "text", "label")).limit(most).toArrow()
+    order = np.argsort(picked["place"].to_numpy(), kind="stable")
+    known = picked["label"].to_numpy()[order]
+    own = [picked["features"][int(i)].values.to_numpy() for i in order]
     weights, bias, slope, offset = np.zeros(BUCKETS), 0.0, 0.0, 0.0
     if 0 < known.sum() < len(known):
-        scale, cut = log_count_ratios(labelled), max(1, len(known) * 4 // 5)
+        scale, cut = log_count_ratios(texts.join(labels, "doc_id")), max(1, len(known) * 4 // 5)
         weights, bias = fit_hinge(own[:cut], known[:cut], scale)
         margins = np.array([weights[r].sum() + bias for r in own])
         slope, offset = fit_curve(margins[cut:], known[cut:]) if 0 < known[cut:].sum() < len(known) - cut else (1.0, 0.0)
@@ -139,14 +176,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, i
 
     def scored(batches):
         for batch in batches:
-            lists = batch.column(1)
-            sums = np.append(0.0, np.cumsum(weights[lists.flatten().to_numpy()], dtype=np.float64))
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-            margin = np.diff(sums[ends], prepend=0.0) + bias
-            score = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
-
-    return rows.mapInArrow(scored, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+            for ids, rows, values in _blocks(batch):
+                margin = np.bincount(rows, weights[values], len(ids)) + bias
+                score = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(score)], ["doc_id", "score"])
+
+    return texts.mapInArrow(scored, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def document_quality(spark: SparkSession, sf_dir: str, folds: int = 5, threshold: float = 0.3) -> DataFrame:

@@ -1,8 +1,11 @@
 import os
 
+import random
+
 import numpy as np
+import pyarrow as pa
 
-from reelrank.llm.quality_model import BUCKETS, document_quality, fit_hinge, score_quality
+from reelrank.llm.quality_model import BUCKETS, document_quality, fit_hinge, score_quality, word_shapes
 
 SCHEMA = "doc_id long, text string, score string, features int"
 
@@ -16,6 +19,20 @@ def test_held_out_accuracy(spark, data_root):
     assert (good.score.to_numpy()[:, None] > bad.score.to_numpy()).mean() > 0.97
 
 
+def test_texts_that_differ_only_in_their_words(spark):
+    rng = random.Random(3)
+    kinds = ["buy cheap pills now and save money today".split(), "the river bends past old farms near town".split()]  # made up for the test
+    texts = [" ".join(rng.choices(kinds[i % 2], k=12)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    scores = {r.doc_id: r.score for r in score_quality(docs, docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 2) label")).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(300, 400))
+
+
+def test_shapes_differ():
+    words = ["USA", "A", "Paris", "paris", "internationally", "Internationally", "1984", "a1", "USA!"]
+    assert len(set(word_shapes(pa.array(words)).to_pylist())) == len(words)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(
         [None, "", "A calm text of words.", "BAD!! BAD!!", "word " * 100_000, "A calm text of words."] * 8)], SCHEMA)
