@@ -78,9 +78,11 @@ class ByteBpe:
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         byte = {c: b for b, c in enumerate(character)}
-        self.pieces = {i: bytes(byte[c] for c in token) for token, i in self.tokenizer.get_vocab().items()}
-        self.sizes = np.zeros(max(self.pieces) + 1, np.int64)
-        self.sizes[list(self.pieces)] = [len(p) for p in self.pieces.values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.pieces = np.full(max(vocabulary.values()) + 1, b"", object)
+        for token, i in vocabulary.items():
+            self.pieces[i] = bytes(byte[c] for c in token)
+        self.sizes = np.array(list(map(len, self.pieces)), np.int64)
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, parts: list[str]) -> list[bytes]:
@@ -116,7 +118,7 @@ class ByteBpe:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(self.pieces[np.frombuffer(ids, "<u4")].tolist())
 
     def texts(self, ids: bytes) -> list[str]:
         """What each token adds to the text; a character split over tokens comes with the last of them."""

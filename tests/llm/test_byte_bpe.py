@@ -13,7 +13,7 @@ PATH = tokenizer_file("byte_bpe_multi_50k.tiktoken")
 BPE = ByteBpe(PATH)
 LIBRARY = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(PATH), special_tokens={})
 PIECES = ["word", "Word", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", " ", "\0", "'s", "'", "--", "---", "!?", "12", "é",
-          "é", "ß", "😀", "<|endoftext|>", "中文", "aa", "a"]
+          "é", "ß", "😀", "<|endoftext|>", "中文", "aa", "a", ".", ",", ".\n", "$$", "\nWord"]
 
 
 def packed(ids):
