@@ -12,12 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.topk import top_k_per_group
-
-# How many movies and users meet in one task, and how many scores it holds at once.
-MOVIES_PER_BLOCK = 4096
-USERS_PER_PART = 5000
-SCORES_AT_ONCE = 4_000_000
+from reelrank.operators.top_scores import best_scores
 
 
 def new_user_factors(movie_factors: DataFrame, rows: DataFrame, rank: int, reg: float) -> DataFrame:
@@ -41,36 +36,9 @@ def new_user_factors(movie_factors: DataFrame, rows: DataFrame, rank: int, reg:
     return sums.mapInPandas(solved, "user_id bigint, features array<double>, n_used bigint")
 
 
-def _best_movies(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-    """The ``need`` best movies of one block for each user, ties to the smaller id."""
-    found = []
-    if len(users) and len(movies):
-        ids, y = movies["movie_id"].to_numpy(), np.stack(movies["features"]).astype(np.float64)
-        step = max(1, SCORES_AT_ONCE // len(ids))
-        for begin in range(0, len(users), step):
-            some = users.iloc[begin:begin + step]
-            scores = np.einsum("uf,mf->um", np.stack(some["features"]), y).astype(np.float32)
-            for user, n_used, need, own in zip(some["user_id"], some["n_used"], some["need"], scores):
-                best = np.lexsort((ids, -own))[:need]
-                found.append(pd.DataFrame({"user_id": user, "movie_id": ids[best], "score": own[best], "n_used": n_used}))
-    return pd.concat(found) if found else pd.DataFrame({"user_id": [], "movie_id": [], "score": [], "n_used": []})
-
-
 def recommend_to(users: DataFrame, movie_factors: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """``user_id, rank, movie_id, score, n_used``: the k best movies that ``rated`` (user_id, movie_id) lacks.
 
-    ``users`` is what :func:`new_user_factors` returns. A user with n rated movies needs at
-    most k + n candidates from each block of movies.
+    ``users`` is what :func:`new_user_factors` returns.
     """
-    n_rated = rated.groupBy("user_id").agg(F.countDistinct("movie_id").alias("n"))
-    n_parts, n_blocks = users.count() // USERS_PER_PART + 1, movie_factors.count() // MOVIES_PER_BLOCK + 1
-    copies = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    place = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
-    users = users.join(n_rated, "user_id", "left").select(
-        "user_id", "features", "n_used", (F.coalesce("n", F.lit(0)) + k).alias("need"),
-        place("user_id", n_parts).alias("part"), copies(n_blocks).alias("block"))
-    movies = movie_factors.select("movie_id", "features", place("movie_id", n_blocks).alias("block"), copies(n_parts).alias("part"))
-    found = users.groupBy("part", "block").cogroup(movies.groupBy("part", "block")).applyInPandas(
-        _best_movies, "user_id bigint, movie_id bigint, score float, n_used bigint")
-    unrated = found.join(rated, ["user_id", "movie_id"], "left_anti")
-    return top_k_per_group(unrated, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
+    return best_scores(users, movie_factors, k, rated).join(users.select("user_id", "n_used"), "user_id")
