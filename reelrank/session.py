@@ -69,6 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return sorted(f.getPath().getName() for f in found)
+
+
 def checkpointed(df):
     """``df`` checkpointed (eagerly) to the shared work folder, cutting its lineage."""
     work_root(df.sparkSession)
