@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
-    python -m reelrank JOB DATA_DIR [--out PATH] [--show N] [--param name=value ...]
+    python -m reelrank JOB DATA_DIR [--store FORMAT] [--out PATH] [--show N] [--param name=value ...]
 
 Without ``--out`` the first ``N`` rows are printed; with it the result is
 written as Parquet to ``PATH`` (which must not exist yet). ``--param`` passes
 keyword arguments to the job (numbers and comma-separated lists are
-converted). The session comes from ``SparkSession.builder``, so
+converted). With ``--store``, DATA_DIR is the root of stored collections of that
+format (parquet, json, csv, orc or mongodb). The session comes from ``SparkSession.builder``, so
 ``spark-submit`` settings apply.
 """
 
@@ -17,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from reelrank.plans import approx, content, delivery, models, quality, reports, similarity
+from reelrank.sources.store import Store
 from reelrank.streaming import jobs as streams
 
 MODULES = [similarity, content, reports, quality, delivery, models, approx, streams]
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m reelrank", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
+    parser.add_argument("--store")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--param", action="append", default=[])
@@ -56,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     values = {k: _value(v) for k, v in params.items()}
     if isinstance(values.get("user_ids"), int):
         values["user_ids"] = [values["user_ids"]]
-    df = find_job(args.job)(spark, args.data_dir, **values)
+    df = find_job(args.job)(spark, Store(args.store, args.data_dir) if args.store else args.data_dir, **values)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

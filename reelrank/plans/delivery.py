@@ -129,11 +129,11 @@ def upsert_movies(spark: SparkSession, data_dir: str, path: str | None = None) -
 
 
 def load_ratings_csv(spark: SparkSession, path: str, store, header: bool = True,
-                     partitions: int | None = None, on_bad: str = "fail") -> DataFrame:
-    """Append well-formed ratings CSV files to the store's ``ratings`` collection, laid out by user.
+                     partitions: int | None = None, on_bad: str = "fail", collection: str = "ratings") -> DataFrame:
+    """Append well-formed ratings CSV files to a collection of the store, laid out by user.
 
     Rows whose ids or rating do not parse (or whose rating is NaN) stop the
-    job, unless ``on_bad="drop"`` asks to leave them out.
+    job, unless ``on_bad="drop"`` asks to leave them out or ``"keep"`` to load them too.
     For raw deliveries with dirty lines use ``ingest_rating_file``, which
     keeps a quarantine. Returns the rows that were appended.
     """
@@ -146,16 +146,19 @@ def load_ratings_csv(spark: SparkSession, path: str, store, header: bool = True,
         rows = raw.where(~bad)
     elif on_bad == "fail":
         rows = raw.where(F.when(bad, F.raise_error(F.lit("unusable ratings row"))).otherwise(F.lit(True)))
+    elif on_bad == "keep":
+        rows = raw
     else:
-        raise ValueError("on_bad must be 'drop' or 'fail'")
+        raise ValueError("on_bad must be 'drop', 'keep' or 'fail'")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = rows.repartitionByRange(n, "user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    write_collection(laid_out, store, "ratings", mode="append")
+    write_collection(laid_out, store, collection, mode="append")
     return laid_out
 
 
-def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True, on_bad: str = "fail") -> DataFrame:
-    """Append quote-aware catalogue CSV files to the store's ``movies`` collection.
+def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True, on_bad: str = "fail",
+                    collection: str = "movies", multiline: bool = False) -> DataFrame:
+    """Append quote-aware catalogue CSV files to a collection of the store.
 
     A row without a usable movie id stops the job, unless ``on_bad="drop"`` asks
     to leave it out.
@@ -167,6 +170,6 @@ def load_movies_csv(spark: SparkSession, path: str, store, header: bool = True,
         raise ValueError("on_bad must be 'drop' or 'fail'")
     bad = F.col("movie_id").isNull()
     keep = ~bad if on_bad == "drop" else F.when(bad, F.raise_error(F.lit("unusable catalogue row"))).otherwise(F.lit(True))
-    rows = read_movies_csv(spark, path, header).where(keep)
-    write_collection(rows, store, "movies", mode="append")
+    rows = read_movies_csv(spark, path, header, multiline).where(keep)
+    write_collection(rows, store, collection, mode="append")
     return rows

@@ -37,6 +37,21 @@ ITEM_PROFILE = T.StructType([
 
 VOCABULARY = T.StructType([T.StructField("genre", T.StringType())])
 
+MOVIE_DOCUMENT = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("genres", T.ArrayType(T.StringType())),
+    T.StructField("n_ratings", T.LongType()),
+    T.StructField("mean_rating", T.DoubleType()),
+    T.StructField("similar", T.ArrayType(T.StructType([
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("strength", T.LongType()),
+    ]))),
+])
+
 TABLES = {
     "ratings": RATINGS,
     "movies": MOVIES,

@@ -6,6 +6,9 @@ collection maps to the public MongoDB Spark connector's ``database`` and
 ``collection`` options; the connector jar must be on the classpath.
 Writes append by default, so a re-run adds rows again; pass
 ``mode="overwrite"`` only for a collection the caller owns.
+
+Every job that takes the folder of the stored tables also takes a store: it then reads the
+collections ``ratings`` and ``movies``, or those that ``names`` gives for them.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ class Store:
     fmt: str = "parquet"
     root: str = ""
     options: dict = field(default_factory=dict)
+    names: dict = field(default_factory=dict)
 
     def collection_options(self, name: str) -> dict:
         """Reader and writer options that locate collection ``name``."""

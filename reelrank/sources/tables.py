@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.sources.store import Store, read_collection
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,9 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a stored Parquet table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str | Store, name: str) -> DataFrame:
+    """Scan a stored Parquet table, or that collection of a store, with its declared schema."""
     schema = schemas.TABLES[name]
+    if isinstance(data_dir, Store):
+        return read_collection(spark, data_dir, data_dir.names.get(name, name), schema)
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
