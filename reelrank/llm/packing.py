@@ -4,15 +4,14 @@ A document becomes its token ids and an end mark. Only documents longer than a s
 are cut. Everything shorter is placed by bulk-synchronous best fit:
 
 1. Sort the waiting pieces and the open gaps together by size, across all partitions.
-2. Sweep that order: each gap takes the largest waiting piece at or below its size. The
-   sweep is a walk that goes up by one at a piece and down by one at a gap, so a piece
-   and the next gap at the same height belong together. Where many pieces want the same
-   gap, their rank in the order decides.
-3. Shrink the gaps that took a piece, open new sequences if pieces fit nowhere, repeat.
-
-The walk's height at any row follows from the counts of the runs of equal size before
-it. There are at most two runs for each size and one more for each partition, so only
-that small table is gathered. Each round is stored on the shared file system.
+2. Sweep that order from small to large: each gap takes the largest waiting piece at or
+   below its size, and as many more of that size as it has room for. Where pieces or gaps
+   are equal, their rank in the order decides who goes where.
+3. Shrink the gaps that took pieces, open new sequences if pieces fit nowhere, repeat.
+
+All that a sweep needs to know are the runs of equal size in the order. There are at most
+two for each size and one more for each partition, so only that small table is gathered.
+The rows find their own place by their rank. Each round is stored on the shared file system.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.encoding import WordIds, in_worker, text_blocks, tokenizer_file
@@ -30,8 +29,8 @@ from reelrank.llm.tables import corpus_table, stored
 
 PIECE_SCHEMA = "doc_id {id_type}, piece int, start long, length long, ids binary, ids_crc32 long"
 SPARE_SEQUENCES = 0.001
-MOST_PIECES_PER_SEQUENCE = 16
 PIECE, GAP = 0, 1
+RANKS = 1 << 40  # more than there are rows of one size
 
 
 def token_pieces(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = 4096, end_id: int = 1,
@@ -66,54 +65,85 @@ def token_pieces(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity
     return slim.mapInArrow(pieces, PIECE_SCHEMA.format(id_type=slim.schema["doc_id"].dataType.simpleString()))
 
 
-def _sorted_runs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows (size, kind, id) in one order over all partitions, and the runs of equal size and kind.
+def sweep(pieces: dict[int, int], gaps: dict[int, int]) -> list[tuple[int, int, int, int, int, int]]:
+    """Which pieces go to which gaps, from how many there are of each size.
 
-    ``pos`` grows along the order; its upper bits name the partition.
+    Each match is (size, first, n, gap, gap_first, each): the n pieces of that size from rank
+    ``first`` on go to the gaps of size ``gap`` from rank ``gap_first`` on, ``each`` to a gap.
     """
-    order = ["size", "kind", "id"]
-    placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .withColumn("pos", F.monotonically_increasing_id())
-                    .withColumn("part", F.shiftright("pos", 33)), "packing-order")
-    runs = placed.groupBy("part", "size", "kind").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
-    return placed, runs
-
+    found, waiting = [], []  # the waiting pieces, largest last: size, first rank, number
+    for size in sorted(pieces.keys() | gaps.keys()):
+        if size in pieces:
+            waiting.append((size, 0, pieces[size]))
+        used = 0
+        while waiting and used < gaps.get(size, 0):
+            own, first, n = waiting.pop()
+            each = size // own
+            now = min(gaps[size] - used, -(-n // each))
+            taken = min(n, now * each)
+            found.append((own, first, taken, size, used, each))
+            used += now
+            if taken < n:
+                waiting.append((own, first + taken, n - taken))
+    return found
+
+
+class Round:
+    """One sweep over the waiting pieces and gaps (size, kind, id)."""
+
+    def __init__(self, waiting: DataFrame):
+        order = ["size", "kind", "id"]
+        self.rows = stored(waiting.repartitionByRange(*order).sortWithinPartitions(*order)
+                           .withColumn("pos", F.monotonically_increasing_id()), "packing-order")
+        # The upper bits of ``pos`` name the partition, so a run's rows have consecutive numbers.
+        runs = self.rows.groupBy(F.shiftright("pos", 33).alias("part"), "size", "kind").agg(
+            F.min("pos").alias("first"), F.count("*").alias("n")).orderBy("first").collect()
+        total: dict = {PIECE: {}, GAP: {}}
+        ranks = []  # the rank of each run's first row among all rows of its size and kind
+        for run in runs:
+            ranks.append(total[run.kind].get(run.size, 0))
+            total[run.kind][run.size] = ranks[-1] + run.n
+        self.firsts, self.ranks = np.array([r.first for r in runs], np.int64), np.array(ranks, np.int64)
+        self.matches = np.array(sweep(total[PIECE], total[GAP]), np.int64).reshape(-1, 6)
+        self.left, self.gaps = total[PIECE], total[GAP]
+        for size, _, n, gap, _, each in self.matches.tolist():
+            self.left[size] -= n
+            self.gaps[gap] -= -(-n // each)
+            for room, count in ((gap - each * size, n // each), (gap - n % each * size, int(n % each > 0))):
+                self.gaps[room] = self.gaps.get(room, 0) + count
+        self.left = {size: n for size, n in self.left.items() if n}
+
+    def resolved(self) -> DataFrame:
+        """The rows with ``gap``, a number for the gap that a piece goes to (null: none) or that a gap is, and ``room``.
+
+        ``room`` is the place of a piece in its gap, and what a gap has left.
+        """
+        firsts, ranks, matches = self.firsts, self.ranks, self.matches
+        of_piece = matches[np.lexsort((matches[:, 1], matches[:, 0]))]
+        of_gap = matches[np.lexsort((matches[:, 4], matches[:, 3]))]
+
+        def found(batches):
+            for batch in batches:
+                size, kind, pos = (batch.column(i).to_numpy().astype(np.int64) for i in (0, 1, 3))
+                run = np.searchsorted(firsts, pos, "right") - 1
+                rank = ranks[run] + pos - firsts[run]
+                gap, room = np.where(kind == GAP, size * RANKS + rank, -1), size.copy()
+                if len(matches):
+                    at = np.maximum(np.searchsorted(of_piece[:, 0] * RANKS + of_piece[:, 1], size * RANKS + rank, "right") - 1, 0)
+                    own, first, n, whole, gap_first, each = of_piece[at].T
+                    on = (kind == PIECE) & (own == size) & (rank < first + n)
+                    gap[on] = (whole * RANKS + gap_first + (rank - first) // each)[on]
+                    room[on] = ((rank - first) % each * size)[on]
+                    at = np.maximum(np.searchsorted(of_gap[:, 3] * RANKS + of_gap[:, 4], size * RANKS + rank, "right") - 1, 0)
+                    own, first, n, whole, gap_first, each = of_gap[at].T
+                    taken = np.clip(n - (rank - gap_first) * each, 0, each)
+                    on = (kind == GAP) & (whole == size)
+                    room[on] -= (taken * own)[on]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(size), pa.array(kind), batch.column(2), pa.array(gap, mask=gap < 0), pa.array(room)],
+                    ["size", "kind", "id", "gap", "room"])
 
-def match_round(waiting: DataFrame) -> DataFrame:
-    """One sweep over pieces and gaps (size, kind, id): each gap takes the largest piece that fits.
-
-    Returns the rows with ``level``, and for a placed piece the gap's id and size. A gap
-    with a negative level took nothing.
-    """
-    placed, runs = _sorted_runs(waiting)
-    along = Window.orderBy("first")
-    runs = (runs.withColumn("walk", F.sum(F.when(F.col("kind") == PIECE, F.col("n")).otherwise(-F.col("n"))).over(along))
-            .withColumn("height", F.col("walk") - F.least(F.lit(0), F.min("walk").over(along)))
-            .withColumn("height", F.coalesce(F.lag("height").over(along), F.lit(0)))
-            .select("part", "size", "kind", "first", "height"))
-    rank = F.col("pos") - F.col("first")
-    levels = placed.join(F.broadcast(runs), ["part", "size", "kind"]).select(
-        "size", "kind", "id", "pos",
-        F.when(F.col("kind") == PIECE, F.col("height") + rank).otherwise(F.col("height") - 1 - rank).alias("level"))
-    on_level = Window.partitionBy("level").orderBy("pos")
-    piece = F.col("kind") == PIECE
-    return levels.select("size", "kind", "id", "level",
-                         F.when(piece, F.lead("id").over(on_level)).alias("gap_id"),
-                         F.when(piece, F.lead("size").over(on_level)).alias("gap_size"))
-
-
-def _bundled(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Join many tiny pieces of equal length into units of up to an eighth of a sequence.
-
-    A round adds at most one unit to each sequence, so this bounds the number of rounds.
-    """
-    placed, runs = _sorted_runs(pieces.select(F.col("length").alias("size"), F.lit(PIECE).alias("kind"), "id"))
-    per_unit = F.when(F.col("size") * 16 <= capacity, F.floor(F.lit(capacity / 8) / F.col("size"))).otherwise(1)
-    rank = F.col("pos") - F.col("first")
-    first_of_unit = F.col("pos") - rank % per_unit
-    return placed.join(F.broadcast(runs.drop("n")), ["part", "size", "kind"]).select(
-        "id", first_of_unit.alias("unit"), ((rank % per_unit) * F.col("size")).alias("unit_offset"),
-        F.col("size").alias("length"))
+        return self.rows.mapInArrow(found, "size long, kind long, id long, gap long, room long")
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -122,41 +152,31 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     count, volume, large = pieces.agg(F.count("*"), F.sum("length"), F.count_if(F.col("length") * 2 > capacity)).first()
     if not count:
         return pieces.select("id", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    opened = max(math.ceil(volume / capacity * (1 + SPARE_SEQUENCES)), large)
-    units = pieces.select("id", F.col("id").alias("unit"), F.lit(0).alias("unit_offset"), "length")
-    if count > MOST_PIECES_PER_SEQUENCE * opened:
-        units = stored(_bundled(pieces, capacity), "packing-units")
     empty = lambda first, n: spark.range(first, first + n).select(
-        F.lit(capacity).cast("long").alias("size"), F.lit(GAP).alias("kind"), "id")
-    waiting = units.groupBy(F.col("unit").alias("id")).agg(F.sum("length").alias("size")).select(
-        "size", F.lit(PIECE).alias("kind"), "id").union(empty(0, opened))
-    rounds = []
+        F.lit(capacity).cast("long").alias("size"), F.lit(GAP).cast("long").alias("kind"), "id")
+    opened = max(math.ceil(volume / capacity * (1 + SPARE_SEQUENCES)), large)
+    waiting = pieces.select(F.col("length").cast("long").alias("size"), F.lit(PIECE).cast("long").alias("kind"), "id").union(empty(0, opened))
+    placed, gaps = [], []
     while True:
-        matched = stored(match_round(waiting), "packing-round")
-        taken = F.col("gap_id").isNotNull()
-        rounds.append(matched.where(taken).select(
-            F.col("id").alias("unit"), F.col("gap_id").alias("sequence_id"),
-            (capacity - F.col("gap_size")).alias("start")))
-        left = matched.where((F.col("kind") == PIECE) & ~taken).select("size", "kind", "id")
-        gaps = (matched.where((F.col("kind") == GAP) & (F.col("level") < 0)).select("size", "kind", "id")
-                .union(matched.where(taken).select(F.col("gap_size") - F.col("size"), F.lit(GAP), "gap_id")))
-        sizes = {r.kind: r for r in left.union(gaps).groupBy("kind").agg(
-            F.min("size").alias("least"), F.max("size").alias("most")).collect()}
-        if PIECE not in sizes:
+        now = Round(waiting)
+        rows, number = now.resolved(), F.lit(len(placed)).alias("round")
+        placed.append(rows.where((F.col("kind") == PIECE) & F.col("gap").isNotNull()).select(
+            number, "gap", "id", (capacity - F.floor(F.col("gap") / RANKS) + F.col("room")).alias("offset")))
+        gaps.append(rows.where((F.col("kind") == GAP) & (F.col("room") < F.col("size"))).select(number, "gap", F.col("id").alias("sequence_id")))
+        if not now.left:
             break
-        gaps = gaps.where(F.col("size") >= sizes[PIECE].least)
-        largest, widest = sizes[PIECE].most, sizes[GAP].most if GAP in sizes else 0
-        waiting = left.union(gaps)
-        if largest > widest:
-            homeless = left.where(F.col("size") > widest).agg(F.sum("size")).first()[0]
+        waiting = rows.where((F.col("kind") == PIECE) & F.col("gap").isNull()).select("size", "kind", "id").union(
+            rows.where((F.col("kind") == GAP) & (F.col("room") >= min(now.left))).select("room", "kind", "id"))
+        widest = max((size for size, n in now.gaps.items() if n), default=0)
+        homeless = sum(size * n for size, n in now.left.items() if size > widest)
+        if homeless:
             more = math.ceil(homeless / capacity)
             waiting = waiting.union(empty(opened, more))
             opened += more
-    found = rounds[0]
-    for one in rounds[1:]:
-        found = found.union(one)
-    return units.join(found, "unit").select(
-        "id", "sequence_id", (F.col("start") + F.col("unit_offset")).cast("long").alias("offset"))
+    all_placed, all_gaps = placed[0], gaps[0]
+    for one, two in zip(placed[1:], gaps[1:]):
+        all_placed, all_gaps = all_placed.union(one), all_gaps.union(two)
+    return all_placed.join(all_gaps, ["round", "gap"]).select("id", "sequence_id", F.col("offset").cast("long").alias("offset"))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 4096, **encoding) -> DataFrame:
@@ -166,7 +186,7 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, **encoding) -> DataFra
     it), length, ids, ids_crc32, sequence_id and offset (its place in the sequence,
     without gaps). Pieces that fill a sequence alone get negative sequence ids. Null and
     empty texts are pieces of one end mark; repeated rows are packed once each; an empty
-    table gives an empty result. ``encoding`` goes to :func:`token_pieces`.
+    table gives an empty result; other columns are ignored. ``encoding`` goes to :func:`token_pieces`.
     """
     pieces = stored(token_pieces(docs, capacity=capacity, **encoding)
                     .withColumn("id", F.monotonically_increasing_id()), "token-pieces")

@@ -68,3 +68,11 @@ def test_few_sequences(spark, lengths):
     rows = best_fit(pieces, 100).join(pieces, "id").collect()
     assert sorted(r.id for r in rows) == list(range(len(lengths)))
     assert placed_without_gaps(rows, 100) <= sequential_best_fit(lengths, 100) * 1.02 + 1
+
+
+def test_short_pieces_pack_as_well_as_in_sequence(spark):
+    lengths = [20 + (i * i * 7919) % 61 for i in range(50_000)]
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id long, length long")
+    rows = best_fit(pieces, 4096).join(pieces, "id").collect()
+    assert sorted(r.id for r in rows) == list(range(len(lengths)))
+    assert placed_without_gaps(rows, 4096) <= sequential_best_fit(lengths, 4096) * 1.01
