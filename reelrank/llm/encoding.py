@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CACHED_PARTS = 250_000
 BLOCK_BYTES = 4_000_000
 _OPEN_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 _workers: dict = {}
@@ -41,6 +40,8 @@ def text_blocks(texts: pa.Array):
 class _PartCache:
     """What distinct text parts encode to, for a bounded number of recent parts."""
 
+    most_parts = 250_000
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -51,7 +52,7 @@ class _PartCache:
 
     def values(self, parts: list[str]) -> list:
         """The encoded value of each of these distinct parts."""
-        if len(self.recent) > MAX_CACHED_PARTS:
+        if len(self.recent) > self.most_parts:
             self.older, self.recent = self.recent, {}
         found = [self.recent.get(p) for p in parts]
         missing = [i for i, value in enumerate(found) if value is None]
@@ -73,6 +74,8 @@ class WordIds(_PartCache):
     end a word are tokens apart from it, so "word" and "word," share one encoding.
     """
 
+    most_parts = 500_000
+
     @staticmethod
     def value(encoded) -> bytes:
         return struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
