@@ -3,9 +3,9 @@
 The features of a text are the n-grams of its words in lower case, and the n-grams of
 their shapes (letter case, length, digits, punctuation, and whether a word repeats the one
 before). Both are hashed, each kind to its own half of the buckets.
-Each n-gram indicator is scaled by the log ratio of its share in good and in bad texts,
-counted over all labelled rows. A linear hinge-loss model is then fitted to a bounded
-sample by dual coordinate descent, and a logistic curve turns its margins into scores.
+Each n-gram indicator is scaled by the log ratio of its share in good and in bad texts. A
+linear hinge-loss model is then fitted by dual coordinate descent, and a logistic curve
+turns its margins into scores. All of this learns from one bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -86,27 +86,14 @@ def features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(found, "place long, features array<int>, label int")
 
 
-def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """The log ratio of each feature's smoothed share in good to that in bad texts, over all rows (doc_id, text, label)."""
-
-    def counted(batches):
-        good, n = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            done, label = 0, batch.column(2).to_numpy()
-            for ids, rows, values in _blocks(batch):
-                n += np.bincount(values, minlength=BUCKETS)
-                good += np.bincount(values[label[done + rows] == 1], minlength=BUCKETS)
-                done += len(ids)
-        seen = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(good[seen]), pa.array(n[seen])], ["feature", "good", "n"])
-
-    counts = labelled.mapInArrow(counted, "feature long, good long, n long").groupBy("feature").agg(
-        F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
-    feature, of_good, n = (counts[c].to_numpy() for c in ("feature", "good", "n"))
-    good, bad = np.ones(BUCKETS), np.ones(BUCKETS)
-    good[feature] += of_good
-    bad[feature] += n - of_good
-    return np.log(good / good.sum()) - np.log(bad / bad.sum())
+def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The log ratio of each feature's smoothed share in good texts to that in bad ones."""
+    shares = []
+    for own in (labels > 0, labels <= 0):
+        features = np.concatenate([np.zeros(0, np.int64), *(r for r, chosen in zip(rows, own) if chosen)])
+        counts = 1.0 + np.bincount(features, minlength=BUCKETS)
+        shares.append(np.log(counts / counts.sum()))
+    return shares[0] - shares[1]
 
 
 def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cost: float = 0.1,
@@ -149,25 +136,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, i
                   text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1, higher for texts like those labelled 1) of every document.
 
-    ``labels`` has doc_id and label (0, 1; nulls are ignored). Class counts use all its
-    rows; the linear model is fitted to at most ``sample_rows`` of them, chosen by a hash
-    of the id, and its curve to another quarter as many. Null and empty texts have no
-    features and get the score of the bias. Without rows of both classes all scores are
-    the share of label 1, or 0.5.
+    ``labels`` has doc_id and label (0, 1; nulls are ignored). The model learns from at most
+    ``sample_rows`` of its documents, chosen by a hash of the id, and its curve from another
+    quarter as many. Rows that share an id teach by the smallest of their texts, and each is
+    scored. Null and empty texts have no features and get the score of the bias. Without
+    rows of both classes all scores are the share of label 1, or 0.5. An empty table gives
+    an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
-    most = sample_rows + sample_rows // 4
     chosen = texts.select("doc_id").join(labels, "doc_id").distinct().withColumn("place", F.xxhash64("doc_id")).orderBy(
-        "place", "doc_id", "label").limit(most)
-    picked = features(texts.join(F.broadcast(chosen), "doc_id").select("place", "text", "label")).limit(most).toArrow()
-    order = np.argsort(picked["place"].to_numpy(), kind="stable")
-    known = picked["label"].to_numpy()[order]
-    own = [picked["features"][int(i)].values.to_numpy() for i in order]
+        "place", "doc_id", "label").limit(sample_rows + sample_rows // 4)
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("place", "doc_id", "label").agg(F.min("text").alias("text"))
+    picked = features(sample.select("place", "text", "label")).toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
+    known = picked["label"].to_numpy()
+    own = [values.values.to_numpy() for values in picked["features"]]
     weights, bias, slope, offset = np.zeros(BUCKETS), 0.0, 0.0, 0.0
     if 0 < known.sum() < len(known):
-        scale, cut = log_count_ratios(texts.join(labels, "doc_id")), max(1, len(known) * 4 // 5)
-        weights, bias = fit_hinge(own[:cut], known[:cut], scale)
+        cut = max(1, len(known) * 4 // 5)
+        weights, bias = fit_hinge(own[:cut], known[:cut], log_count_ratios(own[:cut], known[:cut]))
         margins = np.array([weights[r].sum() + bias for r in own])
         slope, offset = fit_curve(margins[cut:], known[cut:]) if 0 < known[cut:].sum() < len(known) - cut else (1.0, 0.0)
     elif len(known):
