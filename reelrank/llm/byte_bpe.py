@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from reelrank.llm.tables import corpus_table
 
 #: What a text is cut into before its bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 400_000
 LONGEST_KNOWN_WORD = 64
 #: A space that white space or the end follows; the split pattern may keep such spaces together.
 _OPEN_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
@@ -67,23 +68,33 @@ class ByteBpe:
     """A vocabulary for encoding and decoding, with the ids of recent words at hand."""
 
     def __init__(self, path: str):
+        self.ranks, self.characters = read_ranks(path), byte_characters()
+        byte = {c: b for b, c in enumerate(self.characters)}
+        self.pieces = np.full(max(self.ranks.values()) + 1, b"", object)
+        for token, i in self.vocabulary().items():
+            self.pieces[i] = bytes(byte[c] for c in token)
+        self.sizes = np.array(list(map(len, self.pieces)), np.int64)
+        self.known: dict[str, bytes] = {}
+
+    def _shown(self, token: bytes) -> str:
+        return "".join(self.characters[b] for b in token)
+
+    def vocabulary(self) -> dict[str, int]:
+        """The id of each token by its characters."""
+        return {self._shown(token): i for token, i in self.ranks.items()}
+
+    @cached_property
+    def tokenizer(self):
+        """The library's tokenizer, made when it is first needed: decoding does without it."""
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ranks, character = read_ranks(path), byte_characters()
-        shown = lambda token: "".join(character[b] for b in token)
-        self.tokenizer = Tokenizer(models.BPE(vocab={shown(t): i for t, i in ranks.items()}, ignore_merges=True,
-                                              merges=[(shown(a), shown(b)) for a, b in merges(ranks)]))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+        tokenizer = Tokenizer(models.BPE(vocab=self.vocabulary(), ignore_merges=True,
+                                         merges=[(self._shown(a), self._shown(b)) for a, b in merges(self.ranks)]))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        byte = {c: b for b, c in enumerate(character)}
-        vocabulary = self.tokenizer.get_vocab()
-        self.pieces = np.full(max(vocabulary.values()) + 1, b"", object)
-        for token, i in vocabulary.items():
-            self.pieces[i] = bytes(byte[c] for c in token)
-        self.sizes = np.array(list(map(len, self.pieces)), np.int64)
-        self.known: dict[str, bytes] = {}
+        return tokenizer
 
     def _encoded(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
