@@ -17,11 +17,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from reelrank.plans import approx, content, delivery, models, quality, reports, similarity
+from reelrank.plans import approx, collections, content, delivery, models, quality, reports, similarity
 from reelrank.sources.store import Store
 from reelrank.streaming import jobs as streams
 
-MODULES = [similarity, content, reports, quality, delivery, models, approx, streams]
+MODULES = [similarity, content, reports, quality, delivery, collections, models, approx, streams]
 
 
 def find_job(name: str):

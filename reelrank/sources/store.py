@@ -7,8 +7,8 @@ collection maps to the public MongoDB Spark connector's ``database`` and
 Writes append by default, so a re-run adds rows again; pass
 ``mode="overwrite"`` only for a collection the caller owns.
 
-Every job that takes the folder of the stored tables also takes a store: it then reads the
-collections ``ratings`` and ``movies``, or those that ``names`` gives for them.
+The batch jobs on ratings and movies take a store in place of the folder of the stored
+tables: they then read the collections ``ratings`` and ``movies``, or those that ``names`` gives for them.
 """
 
 from __future__ import annotations
