@@ -4,8 +4,9 @@ Two 64-bit fingerprints that differ in at most three bits agree in at least two
 blocks. So there is one trie for each choice of two blocks, and its paths begin with
 them: traversal starts at nodes whose fingerprints have spent none of the bit budget.
 From there node pairs go down together. A pair's children differ in more and more bits,
-and a pair that exceeds the budget is dropped with everything below it. Nodes that hold
-few fingerprints are compared directly.
+and a pair that exceeds the budget is dropped with everything below it. Nodes with many
+fingerprints go down level by level in joins; below the others, each task goes on to the
+single fingerprints by itself.
 
 Only distinct fingerprints enter the tries, so exact copies cost nothing, and every node
 reports links that connect its near copies, not all their pairs.
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.tables import corpus_table, stored
+from reelrank.llm.tables import corpus_table, join_spread, stored
 
-LEAF_SIZE = 256
+SMALL_NODE = 256
 _CHUNK = 1 << 16
 
 
@@ -108,36 +109,75 @@ def _links(batches, budget: int):
         rows = np.concatenate([kept, np.column_stack([c.to_numpy() for c in batch.columns])])
         new = np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(1)) + 1
         if len(new):  # the last node pair may go on in the next batch
-            yield _connect(rows[:new[-1], 3], np.append(0, new[:-1]), budget)
+            yield _connect(rows[:new[-1], 3], np.append(0, new), budget)
             rows = rows[new[-1]:]
         kept = rows
-    yield _connect(kept[:, 3], np.zeros(min(len(kept), 1), np.int64), budget)
-
-
-def _connect(marks: np.ndarray, starts: np.ndarray, budget: int) -> pa.RecordBatch:
-    """Compare all fingerprints that share a node pair and keep the links that join two groups."""
-    ends = np.repeat(np.append(starts[1:], len(marks)), np.diff(np.append(starts, len(marks))))
-    group = np.arange(len(marks))
-    bits = np.ascontiguousarray(marks).view(np.uint64)
-    found = []
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    at, apart = np.arange(len(marks)), 1
-    while len(at := at[at + apart < ends[at]]):
-        near = at[np.bitwise_count(bits[at] ^ bits[at + apart]) <= budget]
-        for i in near[group[near] != group[near + apart]].tolist():
-            a, b = top(i), top(i + apart)
-            if a != b:
-                group[max(a, b)] = min(a, b)
-                found.append((i, i + apart))
-        apart += 1
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(marks[pairs[:, 0]]), pa.array(marks[pairs[:, 1]])], ["a", "b"])
+    yield _connect(kept[:, 3], np.array([0, len(kept)]), budget)
+
+
+def _split(marks: np.ndarray, start: np.ndarray, end: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    """Where ``bit`` becomes 1 in each range of sorted fingerprints that agree in all higher bits."""
+    low, high = start.copy(), end.copy()
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        one = (marks[np.minimum(middle, len(marks) - 1)] >> bit & np.uint64(1)).astype(bool)
+        high = np.where(open_ & one, middle, high)
+        low = np.where(open_ & ~one, middle + 1, low)
+    return low
+
+
+def descend(marks: np.ndarray, bounds: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs within ``budget`` bits, each pair in one of the runs that ``bounds`` separates.
+
+    Every run holds distinct, ascending unsigned fingerprints and is a binary trie whose
+    nodes are ranges. It is joined with itself from the root on: bits that all
+    fingerprints below a node share are skipped at once, a pair of nodes that already
+    differs in more than ``budget`` bits is dropped, and other pairs split at their next bit.
+    """
+    # a node pair: first and last place on the left, first and last place on the right
+    pairs = np.column_stack([bounds[:-1], bounds[1:] - 1] * 2)[np.diff(bounds) > 1]
+    found = [np.zeros((0, 2), np.int64)]
+    while len(pairs):
+        a, a_last, b, b_last = pairs.T
+        below = np.maximum(marks[a] ^ marks[a_last], marks[b] ^ marks[b_last])
+        for shift in (1, 2, 4, 8, 16, 32):  # ones from the next bit that splits a node downwards
+            below |= below >> np.uint64(shift)
+        near = np.bitwise_count((marks[a] ^ marks[b]) & ~below) <= budget
+        single = below == 0
+        found.append(pairs[near & single & (a != b)][:, [0, 2]])
+        go_on = near & ~single
+        pairs, bit = pairs[go_on], (np.bitwise_count(below[go_on]) - 1).astype(np.uint64)
+        a, a_last, b, b_last = pairs.T
+        a_one, b_one = _split(marks, a, a_last + 1, bit), _split(marks, b, b_last + 1, bit)
+        left, right = ((a, a_one - 1), (a_one, a_last)), ((b, b_one - 1), (b_one, b_last))
+        children = []
+        for i, (x, x_last) in enumerate(left):
+            for j, (y, y_last) in enumerate(right):
+                some = (x <= x_last) & (y <= y_last)
+                if i > j:  # a node joined with itself has this pair the other way round already
+                    some &= a != b
+                children.append(np.column_stack([x, x_last, y, y_last])[some])
+        pairs = np.concatenate(children)
+    both = np.concatenate(found)
+    return both[:, 0], both[:, 1]
+
+
+def _connect(marks: np.ndarray, bounds: np.ndarray, budget: int) -> pa.RecordBatch:
+    """Link each fingerprint to the first one that near pairs within its run lead to."""
+    marks = np.ascontiguousarray(marks).view(np.uint64)
+    marks = marks[np.lexsort((marks, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))))]
+    a, b = descend(marks, bounds, budget)
+    first = np.arange(len(marks))
+    while True:
+        lowest, before = np.minimum(first[a], first[b]), first.copy()
+        for end in (before[a], before[b]):
+            np.minimum.at(first, end, lowest)
+        first = first[first]
+        if (first == before).all():
+            break
+    linked = np.flatnonzero(first != np.arange(len(marks)))
+    ends = (marks[linked].view(np.int64), marks[first[linked]].view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])
 
 
 def near_links(marks: DataFrame, budget: int = 3) -> DataFrame:
@@ -153,8 +193,8 @@ def near_links(marks: DataFrame, budget: int = 3) -> DataFrame:
         sizes = pairs.groupBy(*node).agg(F.count("*").alias("n"), F.count_if("on_left").alias("n_left"))
         sizes = sizes.where((F.col("n") > 1) & ((F.col("left") == F.col("right")) | F.col("n_left").between(1, F.col("n") - 1)))
         pairs = stored(pairs.join(sizes.select(*node, "n"), node), "simhash-nodes")
-        leaves.append(pairs.where(F.col("n") <= LEAF_SIZE).select(*node, "fp"))
-        pairs = pairs.where(F.col("n") > LEAF_SIZE).drop("n")
+        leaves.append(pairs.where(F.col("n") <= SMALL_NODE).select(*node, "fp"))
+        pairs = pairs.where(F.col("n") > SMALL_NODE).drop("n")
         if level == len(tries[0]) or pairs.isEmpty():
             break
         pairs = _children(pairs, level, tries, budget)
@@ -177,24 +217,26 @@ def near_copies(docs: DataFrame, shingle: int = 3, budget: int = 3, id_col: str
     marked = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = marked.select(F.col("fingerprint").alias("fp")).distinct()
     groups = connected_components(near_links(distinct, budget))
-    named = marked.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    named = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(
+        groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    named = stored(named.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    ids = stored(join_spread(named, smallest, "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    return join_spread(marked, ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each near-copy group: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows with a null id all stay.
+    A row is known by its id and text, so different texts may share an id or have none:
+    they stay unless they are near copies. Of exactly repeated rows one stays.
     """
-    first = near_copies(docs, id_col=id_col, **options).where("doc_id = component_id").select(
-        F.col("doc_id").alias("first_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id")).join(
-        first, F.col("own_id") == F.col("first_id"), "left")
-    number = F.row_number().over(Window.partitionBy("own_id").orderBy("own_id"))
-    return rows.withColumn("number", number).where(
-        F.col("own_id").isNull() | (F.col("first_id").isNotNull() & (F.col("number") == 1))).select("row.*")
+    own = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+    found = near_copies(docs.select(own.alias("doc_id"), F.col(text_col).alias("text")), **options)
+    first = found.select(F.col("component_id").alias("first")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own")).join(first, F.col("own") == F.col("first"), "left_semi")
+    number = F.row_number().over(Window.partitionBy("own").orderBy("own"))
+    return rows.withColumn("number", number).where("number = 1").select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -34,9 +35,25 @@ def test_fingerprint_is_the_majority_of_shingle_bits():
     assert simhash.fingerprint(b" \n") == simhash.fingerprint(b"") == 0
 
 
-@pytest.mark.parametrize("leaf_size", [2, 256])
-def test_groups_match_brute_force(spark, monkeypatch, leaf_size):
-    monkeypatch.setattr(simhash, "LEAF_SIZE", leaf_size)
+@pytest.mark.parametrize("budget", [0, 1, 3, 6])
+def test_trie_join_finds_all_near_pairs(budget):
+    rng = np.random.default_rng(budget)
+    runs = []
+    for size in (1, 2, 0, 300, 40):
+        marks = rng.integers(0, 1 << 64, max(size // 20, 1), np.uint64, endpoint=False)
+        for _ in range(size):
+            marks = np.append(marks, rng.choice(marks) ^ np.uint64(1 << int(rng.integers(64))))
+        runs.append(np.unique(marks)[:size])
+    marks, bounds = np.concatenate(runs), np.cumsum([0, *map(len, runs)])
+    expected = {(i, j) for a, b in zip(bounds, bounds[1:]) for i in range(a, b) for j in range(i + 1, b)
+                if (int(marks[i]) ^ int(marks[j])).bit_count() <= budget}
+    a, b = simhash.descend(marks, bounds, budget)
+    assert len(a) == len(expected) and set(zip(a.tolist(), b.tolist())) == expected
+
+
+@pytest.mark.parametrize("small_node", [2, 256])
+def test_groups_match_brute_force(spark, monkeypatch, small_node):
+    monkeypatch.setattr(simhash, "SMALL_NODE", small_node)
     rng = random.Random(5)
     marks = set()
     for size in [1] * 60 + [6] * 8 + [40]:
@@ -65,7 +82,10 @@ def test_documents(spark):
     expected = {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 6: 6, 7: 0}
     assert len(rows) == 10 and all((d, c) in rows for d, c in expected.items())
     assert simhash.near_copies(docs.limit(0)).collect() == []
-    unnamed = spark.createDataFrame([(None, text, 0, "")] * 2, schema)
+    other = "an unrelated text about rivers and the towns that lie along them"
+    unnamed = spark.createDataFrame([(None, text, 0, "")] * 2 + [(None, other, 0, ""), (6, other + " in spring", 0, "")], schema)
     left = simhash.without_near_copies(docs.union(unnamed))
     assert left.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in left.collect()) == [(False, 0), (False, 3), (False, 6), (True, 0), (True, 0)]
+    # A missing id counts as the smallest; different texts that share an id, or have none, all stay.
+    kept = sorted((r.doc_id is not None, r.doc_id or 0, (r.text or "")[:5]) for r in left.collect())
+    assert kept == [(False, 0, "an un"), (False, 0, "word0"), (True, 0, ""), (True, 6, "an un"), (True, 6, "other")]
