@@ -3,8 +3,9 @@
 Every document is measured, and the base rules judge it by those figures. The documents
 left go through a cascade of further rules: a rejected document meets no later rule. A
 first pass over a sample times each rule and counts what it rejects alone; the cascade
-then runs the rules by rejections per second, so its order changes the cost, never the
-result. Rules work on columns of texts, not on one text after another.
+then runs the rules by rejections per second. The order changes the cost, never which
+documents are kept; where several rules reject a document, ``failed_rule`` names the one
+that ran first, which can differ between runs. Rules work on columns of texts, not on one text after another.
 """
 
 from __future__ import annotations
