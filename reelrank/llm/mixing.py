@@ -203,6 +203,20 @@ def copies(key: Column, size: Column) -> Column:
     return F.col("passes") + F.coalesce(partial, F.lit(False)).cast("long")
 
 
+def shards(key: Column, size: Column) -> Column:
+    """The shards that get a row with this order key and number of words, one for each time that the mix takes it.
+
+    Each copy has a place in its source's block order, and the splitting tree has dealt
+    that place to a shard.
+    """
+    place = lambda copy: copy * BLOCKS + F.when(copy < F.col("passes"), _block(key)).otherwise(
+        F.pmod(F.xxhash64(F.lit("block"), key), F.col("blocks")))
+    taken = copies(key, size)
+    numbers = F.when(taken > 0, F.sequence(F.lit(0).cast("long"), taken - 1)).otherwise(F.array().cast("array<bigint>"))
+    dealt = F.transform(numbers, lambda copy: F.size(F.filter("ends", lambda end: end <= place(copy))))
+    return F.filter(dealt, lambda shard: shard < F.size("ends"))
+
+
 def mix_documents(docs: DataFrame, levels: int = 4, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source", **targets) -> DataFrame:
     """The mix: rows of ``docs``, as often as taken, in 2**levels shards that are shuffled within.
@@ -214,17 +228,18 @@ def mix_documents(docs: DataFrame, levels: int = 4, id_col: str = "doc_id", text
     plan = plan.withColumnRenamed("source", "of").select("of", "passes", "blocks", "spans", "ends")
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), order_key(id_col, text_col).alias("key"),
                        word_count(F.col(text_col)).alias("size"))
-    taken = rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).withColumn("copies", copies(F.col("key"), F.col("size"))).where("copies > 0")
-    taken = taken.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    place = F.col("copy") * BLOCKS + F.when(F.col("copy") < F.col("passes"), _block(F.col("key"))).otherwise(
-        F.pmod(F.xxhash64(F.lit("block"), "key"), F.col("blocks")))
-    shard = F.size(F.filter("ends", lambda e: e <= place))
-    mixed = taken.select("row", shard.alias("shard"), F.xxhash64("key", "copy").alias("shuffled"))
+    taken = rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).select(
+        "row", "key", F.posexplode(shards(F.col("key"), F.col("size"))).alias("copy", "shard"))
+    mixed = taken.select("row", "shard", F.xxhash64("key", F.col("copy").cast("long")).alias("shuffled"))
     return mixed.repartitionByRange("shard", "shuffled").sortWithinPartitions("shard", "shuffled").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, beside its source's size and target."""
+    """How many words the shards of the mix take from each document, beside its source's size and target.
+
+    ``shards`` names the shard of each copy.
+    """
     plan, sizes = plan_mix(corpus_table(spark, sf_dir, "documents"))
-    return sizes.join(plan.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("key"), F.col("size"))).alias("taken"))
+    dealt = sizes.join(plan.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source"))).withColumn(
+        "shards", shards(F.col("key"), F.col("size")))
+    return dealt.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
