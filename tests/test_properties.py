@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelrank.functions import jaccard
+from reelrank.operators.content import _reachable_sets
 from reelrank.operators.ratings import holdout_split
 from reelrank.plans import similarity
 from reelrank.sources import read_movies, read_ratings
@@ -52,3 +55,23 @@ def test_many_targets_equal_one_at_a_time(spark, data_root):
         alone = alone.unionByName(similarity.similar_movies_for(ratings, movies, [t], min_strength=1))
     assert together.count() > 0
     assert_same_rows(rows_of_spark(together), rows_of_spark(alone))
+
+
+def test_blocks_of_genre_sets_add_no_candidates():
+    # With weights that are powers of two, no two genre sets tie.
+    genres = [f"g{i}" for i in range(8)]
+    tokens = [np.array([g for i, g in enumerate(genres) if n >> i & 1]) for n in range(1, 200)]
+    sets = pd.DataFrame({"set_id": np.arange(199) * 10, "tokens": tokens, "n_movies": np.arange(199) % 4 + 1})
+    users = pd.DataFrame({"user_id": range(8), "genres": [np.roll(genres, u) for u in range(8)],
+                          "parts": [2.0 ** np.arange(8)] * 8, "total": 300.0, "need": np.arange(8) * 5 + 1})
+    whole, parts = (_reachable_sets(users, sets, n).drop(columns="cap").sort_values(["user_id", "set_id"]).to_numpy().tolist()
+                    for n in (1000, 7))
+    assert parts == whole
+    for u in range(8):
+        score = {10 * i: sum(2.0 ** ((genres.index(g) + u) % 8) for g in t) for i, t in enumerate(tokens)}
+        best, movies = [], 0
+        for s in sorted(score, key=score.get, reverse=True):
+            if movies < 5 * u + 1:
+                best.append(s)
+                movies += s // 10 % 4 + 1
+        assert sorted(best) == [row[1] for row in whole if row[0] == u]
