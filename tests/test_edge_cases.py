@@ -151,6 +151,13 @@ def test_content_recommendations_do_not_depend_on_block_sizes(spark, sf0001, mon
     assert all(abs(sum(g.weight for g in r.genres) - r.score) < 1e-9 for r in rows)
 
 
+def test_only_finished_lists_leave_the_content_scoring(spark, sf0001):
+    recs = content.content_recommendations(read_ratings(spark, sf0001), read_movies(spark, sf0001), with_genres=True)
+    plan = recs._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("CoGroup")]
+    assert "Join" not in above and "Window" not in above
+
+
 def test_command_line_finds_jobs_and_parses_values():
     from reelrank.__main__ import _value, find_job
     from reelrank.plans import similarity as sim
